@@ -27,7 +27,7 @@ from tidepool.workspace import ensure_checkpoint_dir
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-             tol: float = 1e-13, max_iter: int = 500, check_every: int = 10) -> DataFrame:
+             tol: float = 1e-11, max_iter: int = 500, check_every: int = 10) -> DataFrame:
     """Ranks ``(node, rank)`` summing to 1.
 
     Solves ``r(v) = (1-d)/N + d * (sum over u->v of r(u)/out(u) + sum over
