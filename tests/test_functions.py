@@ -79,3 +79,11 @@ def test_normalize_names_collision(spark):
     with pytest.raises(ValueError, match="Case No"):
         normalize_column_names(df)
     assert normalize_column_names(spark.createDataFrame([(1,)], "`Case No.` int")).columns == ["case_no_"]
+
+
+def test_parse_fields_matches_column_parser(spark, odd):
+    df = spark.read.parquet(f"{odd}/access_log.parquet")
+    fast = L.parse_fields(df, "value", keep=["log_file", "line_no"])
+    plain = df.select("log_file", "line_no", *L.parse_line_columns("value"))
+    assert fast.columns == plain.columns
+    assert fast.exceptAll(plain).count() == 0 and plain.exceptAll(fast).count() == 0

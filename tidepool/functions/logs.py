@@ -18,7 +18,6 @@ REQUEST_PATTERN = r'"(\S+)\s(\S+)\s*(\S*)"'
 STATUS_PATTERN = r"\s(\d{3})\s"
 STATUS_SIZE_PATTERN = r"\s(\d{3})\s(\S*)"
 REFERRER_PATTERN = r'"(\S+)"'
-AGENT_TAIL_PATTERN = r'(?s)^.*" "(.*)$'
 BROWSER_PATTERN = r"^(\S+)/(\d.*)$"
 EVENT_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
@@ -69,9 +68,23 @@ def log_referrer(line: Column | str) -> Column:
 
 
 def log_agent(line: Column | str) -> Column:
-    """Text after the last ``" "`` up to the quote that ends the line, else ``''``."""
-    tail = F.regexp_extract(_col(line), AGENT_TAIL_PATTERN, 1)
-    return (F.when(tail.endswith('"'), tail.substr(F.lit(1), F.length(tail) - 1))
+    """Text after the last ``" "`` up to the quote that ends the line, else ``''``.
+
+    The delimiter reads the same backwards, so its first occurrence in the
+    reversed line is its last occurrence in the line: two linear string scans
+    instead of a backtracking regular expression.
+    """
+    c = _col(line)
+    return agent_from_tail(agent_tail(c), c.contains('" "'))
+
+
+def agent_tail(line: Column) -> Column:
+    """Text after the last ``" "`` (the whole line when there is none)."""
+    return F.reverse(F.substring_index(F.reverse(line), '" "', 1))
+
+
+def agent_from_tail(tail: Column, found: Column) -> Column:
+    return (F.when(found & tail.endswith('"'), tail.substr(F.lit(1), F.length(tail) - 1))
             .otherwise(F.lit("")))
 
 
@@ -100,12 +113,36 @@ def referrer_domain(url: Column | str) -> Column:
 
 
 def parse_line_columns(line: Column | str) -> list[Column]:
-    """The nine parsed fields of a line, named as in :data:`LOG_FIELDS`."""
+    """The nine parsed fields of a line, named as in :data:`LOG_FIELDS`.
+
+    For whole tables prefer :func:`parse_fields`, which derives the agent once.
+    """
     c = _col(line)
     method, endpoint, protocol = log_request(c)
-    agent = log_agent(c)
-    browser, others = log_browser(agent)
+    browser, others = log_browser(log_agent(c))
     return [log_host(c).alias("host"), log_timestamp(c).alias("timestamp"),
             method.alias("method"), endpoint.alias("endpoint"), protocol.alias("protocol"),
             log_status(c).alias("status"), log_referrer(c).alias("url"),
             browser.alias("browser"), others.alias("others")]
+
+
+def parse_fields(df, line: str = "value", keep=(), extra=()):
+    """``keep`` columns, the nine fields and ``extra`` columns (expressions of ``line``).
+
+    Three projections: the agent's tail, then the agent, are each computed
+    once, and Catalyst does not merge a projection that would repeat them.
+    """
+    c = F.col(line)
+    method, endpoint, protocol = log_request(c)
+    names = [k if isinstance(k, str) else None for k in keep]
+    extra_names = [e._jc.toString().split(" AS ")[-1].strip("`") for e in extra]
+    head = [n for n in names if n] + extra_names
+    fields = ["host", "timestamp", "method", "endpoint", "protocol", "status", "url"]
+    first = df.select(*keep, *[e for e in extra], log_host(c).alias("host"),
+                      log_timestamp(c).alias("timestamp"), method.alias("method"),
+                      endpoint.alias("endpoint"), protocol.alias("protocol"),
+                      log_status(c).alias("status"), log_referrer(c).alias("url"),
+                      agent_tail(c).alias("__tail"), c.contains('" "').alias("__found"))
+    second = first.select(*head, *fields, agent_from_tail(F.col("__tail"), F.col("__found")).alias("__agent"))
+    browser, others = log_browser(F.col("__agent"))
+    return second.select(*head, *fields, browser.alias("browser"), others.alias("others"))

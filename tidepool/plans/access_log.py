@@ -30,12 +30,14 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse(df: DataFrame, keep=("log_file", "line_no"), with_time: bool = False,
           with_size: bool = False) -> DataFrame:
     """The nine log fields, optionally with event_time and size, beside ``keep`` columns."""
-    cols = [F.col(c) for c in keep] + L.parse_line_columns("value")
+    extra = []
     if with_time:
-        cols.append(L.event_time("value").alias("event_time"))
+        extra.append(L.event_time("value").alias("event_time"))
     if with_size:
-        cols.append(L.log_size("value").alias("size"))
-    return df.select(*cols)
+        extra.append(L.log_size("value").alias("size"))
+    out = L.parse_fields(df, "value", keep=list(keep), extra=extra)
+    tail = [n for n in ("event_time", "size") if n in out.columns]
+    return out.select(*keep, *L.LOG_FIELDS, *tail)
 
 
 def nonempty(c: str):
