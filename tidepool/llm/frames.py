@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,3 +43,17 @@ def unpacked(rest: list[str]) -> list:
 def with_columns(schema: StructType, more: str) -> StructType:
     """A schema with further columns, given as ``name type, ...``."""
     return StructType([*schema.fields, *StructType.fromDDL(more).fields])
+
+
+#: Nodes from here on stand for contents that no row with an id has.
+UNNAMED = 1 << 62
+
+
+def node_of(least_id: Column, content: Column) -> Column:
+    """A number for each distinct content: the smallest id that has it, or one made of the content."""
+    return F.coalesce(least_id, F.shiftrightunsigned(F.xxhash64(content), 2).bitwiseOR(F.lit(UNNAMED)))
+
+
+def id_of(node: Column) -> Column:
+    """The id that a node has its number from; null where there is none."""
+    return F.when(node < UNNAMED, node)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm import shards
 from tidepool.llm.components import components
-from tidepool.llm.frames import settled
+from tidepool.llm.frames import id_of, node_of, settled
 from tidepool.workspace import read_table
 
 HASH_SEED = 42
@@ -133,10 +133,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     """
     prints = settled(fingerprints(docs, shingle))
     nodes = settled(prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
-                    .withColumn("node", F.coalesce("doc_id", F.lit(2**63 - 1))))
+                    .withColumn("node", node_of(F.col("doc_id"), F.col("bits"))))
     roots = components(close_links(nodes, max_bits))
     groups = (nodes.join(roots, nodes["node"] == roots["high"], "left")
-              .select("bits", F.coalesce("low", nodes["doc_id"]).alias("component_id")))
+              .select("bits", id_of(F.coalesce("low", nodes["node"])).alias("component_id")))
     return (prints.join(groups, "bits")
             .select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"))
 
