@@ -126,8 +126,9 @@ def _machine(stretches: np.ndarray, labels: np.ndarray, draw: np.random.Generato
     marks = np.zeros((len(known) + 1, len(chosen)), np.float32)
     np.add.at(marks, (column[features[chosen]], np.arange(len(chosen))[:, None]), weights)
     kernel = np.zeros((len(features), len(chosen)), np.float32)
-    for place, weight in enumerate(weights):
-        kernel += weight * marks[column[features[:, place]]]
+    for at in range(0, len(features), 1024):
+        for place, weight in enumerate(weights):
+            kernel[at:at + 1024] += weight * marks[column[features[at:at + 1024, place]]]
     values, vectors = np.linalg.eigh(kernel[chosen].astype(np.float64))
     good = values > 1e-6 * values[-1]
     root = vectors[:, good] / np.sqrt(values[good])
