@@ -20,6 +20,7 @@ grams these are.  Their strings are compared one by one, by hash.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ from tidepool.workspace import read_table
 LENGTH, GRAM = 100, 32
 #: Grams that a string of that length holds.
 GRAMS = LENGTH - GRAM + 1
+SIDE = (LENGTH - GRAM) // 2
 #: Bytes that are cut into runs at a time.
 TOGETHER = 1 << 17
 
@@ -80,14 +82,17 @@ def anchors(hashes: np.ndarray) -> np.ndarray:
 
 
 def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The strings of a text in runs with one anchor each: hash, place of the anchor, first and last string."""
+    """The strings of a text in runs with one anchor each: hash, place of the anchor, first and last string.
+
+    The smallest hashes lie close together, so a factor spreads them over all numbers again.
+    """
     found = []
     for at in range(0, len(text) - LENGTH + 1, TOGETHER):
         data = np.frombuffer(text[at:at + TOGETHER + LENGTH - 1], np.uint8)
         hashes = gram_hashes(data)
         place = anchors(hashes)
         first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        found.append((hashes[place[first]], at + place[first], at + first, at + np.append(first[1:], len(place)) - 1))
+        found.append((hashes[place[first]] * np.uint64(FACTOR), at + place[first], at + first, at + np.append(first[1:], len(place)) - 1))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.uint64), *[np.zeros(0, int)] * 3)
 
 
@@ -253,30 +258,32 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             rows, size = [], 0
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.large_binary()), strict=True):
                 text = text.as_py()
-                gram, _, first, last = runs(text)
+                gram, place, first, last = runs(text)
                 at = gram >> np.uint64(64 - MARKS)
                 wanted = (marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool) & ~np.isin(gram, common)
-                rows += [(g, doc, a, text[a:b + LENGTH]) for g, a, b in
-                         zip(gram[wanted].view(np.int64).tolist(), first[wanted].tolist(), last[wanted].tolist(), strict=True)]
+                rows += [(g, doc, a, p - a, text[a:b + LENGTH]) for g, p, a, b in
+                         zip(gram[wanted].view(np.int64).tolist(), *(x[wanted].tolist() for x in (place, first, last)), strict=True)]
             for a in range(0, len(rows), 1 << 16):
-                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows[a:a + (1 << 16)], strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()),
-                                                                       strict=True)], ["gram", "doc_id", "start", "bytes"])
+                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows[a:a + (1 << 16)], strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()),
+                                                                       strict=True)], ["gram", "doc_id", "start", "place", "bytes"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("gram", "ascending"), ("doc_id", "ascending"), ("start", "ascending")])
         texts, firsts = table["bytes"].to_pylist(), {}
         for at, text in enumerate(texts):
             firsts.setdefault(text, at)
-        at = np.array(list(firsts.values()))
-        gram, docs, starts = (table[c].to_numpy()[at] for c in ("gram", "doc_id", "start"))
-        _, group, often = np.unique(gram, return_inverse=True, return_counts=True)
-        at, docs, starts = at[often[group] > 1], docs[often[group] > 1], starts[often[group] > 1]
+        # Every string of a run holds the gram with SIDE bytes before it or behind it.
+        sides = [(text[max(0, p - SIDE):p + GRAM], text[p:p + GRAM + SIDE]) for text, p in
+                 zip(firsts, table["place"].to_numpy()[list(firsts.values())].tolist(), strict=True)]
+        before, behind = (Counter(x) for x in zip(*sides, strict=True))
+        at = np.array([i for i, (x, y) in zip(firsts.values(), sides, strict=True) if before[x] > 1 or behind[y] > 1], np.int64)
+        docs, starts = (table[c].to_numpy()[at] for c in ("doc_id", "start"))
         found = np.array(list(repeated([texts[i] for i in at], docs, starts)) if len(at) else [], np.int64).reshape(-1, 3)
         text, first, last = found.T
         return pa.Table.from_batches([_spans(docs[text], starts[text] + first, starts[text] + last + LENGTH)])
 
     small = F.pmod(F.xxhash64("gram"), F.lit(8 * parts)).alias("part")
-    ends = (docs.mapInArrow(fetch, "gram long, doc_id long, start long, bytes binary")
+    ends = (docs.mapInArrow(fetch, "gram long, doc_id long, start long, place long, bytes binary")
             .select("*", small).groupBy("part").applyInArrow(compare, "doc_id long, start long, end long"))
     return matched.where("unequal is null").drop("unequal").union(ends)
 
