@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -34,6 +34,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, each: int) -
     return [t.encode("utf-8", "surrogatepass") for t in rows["text"]], rows["label"].to_numpy(int)
 
 
+def in_batches(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The texts in lists of about ``TOGETHER`` bytes."""
+    waiting, size = [], 0
+    for text in texts:
+        waiting.append(text)
+        size += len(text)
+        if size >= TOGETHER:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
 def with_scores(docs: DataFrame, score: Callable[[list[bytes]], np.ndarray], name: str = "score") -> DataFrame:
     """All columns of ``docs`` and a double from its ``text``; an older column ``name`` goes.
 
@@ -43,16 +56,8 @@ def with_scores(docs: DataFrame, score: Callable[[list[bytes]], np.ndarray], nam
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, waiting, size = [], [], 0
-            for text in batch["text"].cast(pa.large_binary()):
-                waiting.append(text.as_py() or b"")
-                size += len(waiting[-1])
-                if size >= TOGETHER:
-                    found.append(score(waiting))
-                    waiting, size = [], 0
-            if waiting:
-                found.append(score(waiting))
-            scores = np.concatenate(found) if found else np.zeros(0)
+            texts = (t.as_py() or b"" for t in batch["text"].cast(pa.large_binary()))
+            scores = np.concatenate([*map(score, in_batches(texts)), np.zeros(0)])
             yield batch.append_column(name, pa.array(scores.astype(np.float64)))
 
     return docs.mapInArrow(run, with_columns(docs.schema, f"{name} double"))

@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.learning import held_out, labelled_sample, sigmoid, with_scores
+from tidepool.llm.learning import held_out, in_batches, labelled_sample, sigmoid, with_scores
 from tidepool.workspace import read_table
 
 #: Documents of each label that the machine learns from at most.
@@ -90,10 +90,13 @@ class ToxicityModel:
 
     def worst(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The highest score of each text's stretches, and the letters of that stretch."""
-        codes, starts, scores = self._stretches(texts)
-        ends = [*starts[1:], len(codes) - len(APART)]
-        at = np.array([a + np.argmax(scores[a:b]) for a, b in zip(starts, ends, strict=True)])
-        return scores[at], codes[at[:, None] + np.arange(STRETCH + REACH - 1)]
+        found = []
+        for some in in_batches(texts):
+            codes, starts, scores = self._stretches(some)
+            ends = [*starts[1:], len(codes) - len(APART)]
+            at = np.array([a + np.argmax(scores[a:b]) for a, b in zip(starts, ends, strict=True)])
+            found.append((scores[at], codes[at[:, None] + np.arange(STRETCH + REACH - 1)]))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         _, starts, scores = self._stretches(texts)
