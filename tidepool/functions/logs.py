@@ -21,12 +21,14 @@ REFERRER_PATTERN = r'"(\S+)"'
 BROWSER_PATTERN = r"^(\S+)/(\d.*)$"
 EVENT_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
-# A line that follows the combined format exactly, single spaces between parts.
-_QUOTED_FIELD = r'"(?:[^"\\]|\\.)*"'
-COMBINED_LINE_PATTERN = (
+# A line that follows the combined format exactly, single spaces between parts: up to the
+# referrer, then two quoted fields once escaped characters are taken out of them.
+COMBINED_HEAD_PATTERN = (
     r"^\S+ \S+ \S+ \[\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\] "
-    r'"[^"]*" \d{3} \S+ ' + _QUOTED_FIELD + " " + _QUOTED_FIELD + r"\z"
+    r'"[^"]*" \d{3} \S+ '
 )
+ESCAPED_PATTERN = r"\\."
+QUOTED_FIELDS_PATTERN = r'^"[^"\\]*" "[^"\\]*"\z'
 
 LOG_FIELDS = ["host", "timestamp", "method", "endpoint", "protocol", "status", "url",
               "browser", "others"]
@@ -103,7 +105,14 @@ def event_time(line: Column | str) -> Column:
 
 
 def fits_combined_format(line: Column | str) -> Column:
-    return F.coalesce(_col(line).rlike(COMBINED_LINE_PATTERN), F.lit(False))
+    """Whether a line of any length has all parts of the combined format.
+
+    No pattern repeats a choice between alternatives: Java would go one call deeper for each
+    character, and a long agent would overflow the stack.
+    """
+    c = _col(line)
+    fields = F.regexp_replace(F.regexp_replace(c, COMBINED_HEAD_PATTERN, ""), ESCAPED_PATTERN, "")
+    return F.coalesce(c.rlike(COMBINED_HEAD_PATTERN) & fields.rlike(QUOTED_FIELDS_PATTERN), F.lit(False))
 
 
 def referrer_domain(url: Column | str) -> Column:

@@ -33,7 +33,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     Solves ``r(v) = (1-d)/N + d * (sum over u->v of r(u)/out(u) + sum over
     dangling u of r(u)/N)``.  Duplicate edges count once and self-edges are
     dropped.  Stops when the L1 change over ``check_every`` steps, relative to
-    the total, falls below ``tol``.
+    the total, falls below ``tol``, and raises an error if ``max_iter`` steps are not enough.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -61,6 +61,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
             previous = x
             if total is None or delta <= tol * total:
                 break
+    else:
+        raise RuntimeError(f"ranks still changed after {steps} steps")
     if not total:
         return spark.createDataFrame([], "node string, rank double")
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

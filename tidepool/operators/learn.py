@@ -8,6 +8,7 @@ pass through the driver.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ def categorical_logistic(train: DataFrame, score: DataFrame, features: Sequence[
               LogisticRegression(featuresCol="__features", labelCol=label, regParam=reg,
                                  maxIter=max_iter, probabilityCol="__prob")]
     model = Pipeline(stages=stages).fit(train)
+    if model.stages[-1].summary.totalIterations >= max_iter:
+        warnings.warn(f"training stopped after {max_iter} steps, before it converged", RuntimeWarning, stacklevel=2)
     out = model.transform(score)
     return out.withColumn("probability", vector_to_array("__prob")[1]).drop(
         *idx, *vec, "__features", "__prob", "rawPrediction", "prediction")

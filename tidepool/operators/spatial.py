@@ -4,6 +4,8 @@ nearest neighbours on the sphere without comparing all pairs.
 
 from __future__ import annotations
 
+from math import isclose
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +33,18 @@ def kmeans_fixed_point(points: DataFrame, key: str, k: int, seed: int = 7,
 
     Spark ML's k-means (k-means|| seeding) gives starting centers; Lloyd
     rounds then continue until the centers reproduce themselves, so the
-    result is a fixed point: every center is the mean of its points and no
-    point is strictly closer to another center.  An empty cluster is reseeded
-    at the point farthest from its center.  Each round is one aggregation
-    returning ``k`` rows; distances are literal expressions, no UDF.
-    Returns ``key, cluster, cx, cy``.
+    result is a fixed point up to rounding: every center is the mean of its points and no
+    point is strictly closer to another center.  Empty clusters are reseeded
+    at the points farthest from their centers, each at another one.  Each round is one
+    aggregation returning ``k`` rows; distances are literal expressions, no UDF.
+    Returns ``key, cluster, cx, cy``.  Raises an error if ``max_rounds`` are not enough.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     pts = points.select(key, F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    ensure_checkpoint_dir(points.sparkSession)
+    pts = pts.checkpoint()  # every round reads the points again
     distinct = pts.select("x", "y").distinct().limit(k).count()
     k_eff = max(1, min(k, distinct))
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="__f").transform(pts)
@@ -50,17 +54,18 @@ def kmeans_fixed_point(points: DataFrame, key: str, k: int, seed: int = 7,
         assigned = pts.withColumn("cluster", _assign(centers))
         stats = {r["cluster"]: (r["mx"], r["my"]) for r in
                  assigned.groupBy("cluster").agg(F.avg("x").alias("mx"), F.avg("y").alias("my")).collect()}
-        new = []
-        for i in range(len(centers)):
-            if i in stats:
-                new.append(stats[i])
-            else:
-                far = (pts.withColumn("__d", _nearest(centers)["d"])
-                       .orderBy(F.col("__d").desc()).select("x", "y").first())
-                new.append((far["x"], far["y"]))
-        if new == centers:
-            break
+        empty = [i for i in range(len(centers)) if i not in stats]
+        if empty:
+            far = (pts.select("x", "y", _nearest(centers)["d"].alias("__d")).distinct()
+                   .orderBy(F.desc("__d"), "x", "y").limit(len(empty)).collect())
+            stats |= {i: (r["x"], r["y"]) for i, r in zip(empty, far)}
+        new = [stats[i] for i in range(len(centers))]
+        still = all(isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for n, c in zip(new, centers) for a, b in zip(n, c))
         centers = new
+        if still:
+            break
+    else:
+        raise RuntimeError(f"k-means reached no fixed point in {max_rounds} rounds")
     result = pts.withColumn("cluster", _assign(centers))
     table = points.sparkSession.createDataFrame(
         [(i, cx, cy) for i, (cx, cy) in enumerate(centers)], "cluster int, cx double, cy double")
