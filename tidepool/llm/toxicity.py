@@ -135,15 +135,20 @@ def _machine(stretches: np.ndarray, labels: np.ndarray, draw: np.random.Generato
     values, vectors = np.linalg.eigh(kernel[chosen].astype(np.float64))
     good = values > 1e-6 * values[-1]
     root = vectors[:, good] / np.sqrt(values[good])
-    inputs = np.column_stack([kernel @ root, np.ones(len(kernel))])
+    inputs = np.column_stack([kernel @ root.astype(np.float32), np.ones(len(kernel), np.float32)])
+    del kernel, features
     sides, each = 2 * labels - 1, 1 / np.bincount(labels)[labels]
     ridge = RIDGE * np.eye(inputs.shape[1]) / inputs.shape[0]
     ridge[-1, -1] = 1e-9
     found, active = np.zeros(inputs.shape[1]), np.ones(len(inputs), bool)
     for _ in range(50):  # Newton steps for the squared hinge loss
-        own = inputs[active] * each[active, None]
-        found = np.linalg.solve(own.T @ inputs[active] + ridge, own.T @ sides[active])
-        last, active = active, sides * (inputs @ found) < 1
+        slope, pull = ridge.copy(), np.zeros(len(ridge))
+        for some in np.array_split(np.flatnonzero(active), 1 + len(inputs) // 2048):
+            own = inputs[some].astype(np.float64)
+            slope += (own * each[some, None]).T @ own
+            pull += own.T @ (each[some] * sides[some])
+        found = np.linalg.solve(slope, pull)
+        last, active = active, sides * (inputs @ found.astype(np.float32)) < 1
         if (active == last).all() or not active.any():
             break
     table = np.zeros(1 << 20, np.float32)
