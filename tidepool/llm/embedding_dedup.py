@@ -98,7 +98,7 @@ def close_links(nodes: DataFrame, least: float) -> DataFrame:
     directions, reach = lines(size or 1), half_window(size or 1, least)
     known = nodes.select("embedding").sample(min(1.0, SAMPLE / max(count, 1)), seed=1).limit(2 * SAMPLE).toArrow()["embedding"]
     known = _unit(known.combine_chunks(), size or 1) @ directions if len(known) else np.zeros((0, LINES))
-    scale = count / max(len(known), 1)
+    scale = max(count, 1) / max(len(known), 1)
 
     def measure(rows: np.ndarray, line: int) -> np.ndarray:
         return rows[:, line]
