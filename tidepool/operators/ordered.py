@@ -35,3 +35,18 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: str,
     return (rows.withColumn("__has_prev", F.when(first, F.col("__before").isNotNull()).otherwise(F.lit(True)))
             .withColumn("__prev", F.when(first, F.col("__before.__v")).otherwise(prev_in))
             .drop("__s", "__before"))
+
+
+def greatest_before(df: DataFrame, keys: Sequence[str], order: str, value: str, slice_width: int) -> DataFrame:
+    """Add ``__before``: the greatest ``value`` of the key's rows that come earlier, NULL for its first row.
+
+    The same slices as in :func:`previous_value`; ``order`` must be a unique integer within a key.
+    """
+    keys = list(keys)
+    rows = df.withColumn("__s", F.floor(F.col(order) / F.lit(slice_width)))
+    earlier = (Window.unboundedPreceding, -1)
+    slices = rows.groupBy(*keys, "__s").agg(F.max(value).alias("__top"))
+    slices = slices.select(*keys, "__s", F.max("__top").over(
+        Window.partitionBy(*keys).orderBy("__s").rowsBetween(*earlier)).alias("__outside"))
+    inside = F.max(value).over(Window.partitionBy(*keys, "__s").orderBy(order).rowsBetween(*earlier))
+    return rows.join(slices, keys + ["__s"]).withColumn("__before", F.greatest(inside, "__outside")).drop("__s", "__outside")

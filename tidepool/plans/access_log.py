@@ -101,6 +101,15 @@ def log_top_endpoints(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
     return top.select(rank.alias("rank"), "endpoint", "hits")
 
 
+def log_status_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits of every endpoint by class of status, and the share that ended in an error."""
+    df = lines(spark, data_dir).select(L.log_request("value")[1].alias("endpoint"), L.log_status("value").alias("status"))
+    classes = {f"hits_{n}xx": F.count_if(F.col("status").between(100 * n, 100 * n + 99)) for n in (2, 3, 4, 5)}
+    return (df.where(nonempty("endpoint") & F.col("status").isNotNull()).groupBy("endpoint")
+            .agg(F.count("*").alias("hits"), *[c.alias(name) for name, c in classes.items()])
+            .withColumn("error_share", F.expr("(hits_4xx + hits_5xx) / hits")))
+
+
 def log_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: hits, bytes, first and last visit, distinct endpoints."""
     df = parse(lines(spark, data_dir), keep=(), with_time=True, with_size=True)

@@ -8,10 +8,11 @@ rerun gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import temporal as T
+from tidepool.functions.quality import strip_space
 from tidepool.sinks import files as sinks
 from tidepool.workspace import read_table, run_dir, unique_table_name, work_root
 
@@ -80,3 +81,21 @@ def calendar_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_root(spark)}/warehouse/{table}"
     sinks.table_create(calendar_features(dated_rows(spark, data_dir)), table, path=path)
     return spark.table(table)
+
+
+def payroll_growth(df: DataFrame) -> DataFrame:
+    """Per department and month of entry: who joined at what salary, and both totals up to then.
+
+    A row's entry date is the part of ``date`` before any inner white space.  Rows are counted
+    per month first, so the running totals order only one row for each month.
+    """
+    entered = T.parse_date(F.split(strip_space("date"), r"\s", 2)[0])
+    months = (df.select("dept", F.trunc(entered, "month").alias("month"), "salary").where("month is not null")
+              .groupBy("dept", "month").agg(F.count("*").alias("joined"), F.coalesce(F.sum("salary"), F.lit(0)).alias("joined_salary")))
+    so_far = Window.partitionBy("dept").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.select("*", F.sum("joined").over(so_far).alias("head_count"), F.sum("joined_salary").over(so_far).alias("total_salary"))
+
+
+def dept_payroll_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each department's head count and salary bill grew month by month."""
+    return payroll_growth(dated_rows(spark, data_dir))
