@@ -10,9 +10,9 @@ show this, and copied documents need nothing more.
 Suffix arrays.  What remains are runs that share a gram and differ elsewhere, at the ends of
 a repeated passage.  Their bytes are gathered by gram.  Each task sorts them in small shards, as
 Burrows-Wheeler transforms, and merges these: starting from the shards one after another, each round
-orders the interleave by one more letter, with a stable pass over the transforms.  Where
+orders the interleave by two more letters, with a stable pass over the transforms.  Where
 that first separates two neighbours is the length of their common prefix.  Neighbours that
-are still together after ``LENGTH`` rounds are repeats, and only the earliest of them stays.
+are still together after ``LENGTH`` letters are repeats, and only the earliest of them stays.
 
 A gram that many documents hold, such as one in a common line, would gather too much in one task.  A sample shows which
 grams these are.  Their strings are compared one by one, by hash.
@@ -36,7 +36,8 @@ from tidepool.workspace import read_table
 LENGTH, GRAM = 100, 32
 #: Grams that a string of that length holds.
 GRAMS = LENGTH - GRAM + 1
-SIDE = (LENGTH - GRAM) // 2
+#: Bytes between the places that a string's shorter piece around its gram may start at.
+STEP = 17
 #: Bytes that are cut into runs at a time.
 TOGETHER = 1 << 17
 
@@ -97,7 +98,7 @@ def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 
 
 def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all suffixes in order and the letter before each; every text ends with a letter 0 of its own.
+    """The places of all suffixes in order and the two letters before each; every text ends with a letter 0 of its own.
 
     Letters of the texts count one more.  Behind its end, a text goes on with its beginning.
     """
@@ -115,27 +116,27 @@ def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         rank[order] = np.cumsum(np.concatenate([[0], key[order][1:] != key[order][:-1]]))
         span *= 2
         if span >= sizes.max():
-            return order, letter[starts[text] + (own - 1) % sizes[text]][order]
+            two, one = (letter[starts[text] + (own - back) % sizes[text]] for back in (2, 1))
+            return order, (two << 8 | one)[order].astype(np.uint16)  # UTF-8 has no byte 255
 
 
-def merge(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merges the transforms of shards.
+def merge(transforms: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merges the transforms of shards by the first ``length`` letters of the suffixes, an even number.
 
     Returns the shard that each merged suffix comes from, and the length of the prefix that it has in common with
-    the one before it, as far as ``rounds`` letters show.
+    the one before it, rounded down to an even number.
     """
-    sizes = [len(t) for t in transforms]
-    letters = np.concatenate(transforms).astype(np.uint8)  # UTF-8 has no byte 255
+    sizes, letters = [len(t) for t in transforms], np.concatenate(transforms)
     shard = np.repeat(np.arange(len(sizes), dtype=np.uint8 if len(sizes) < 256 else np.int32), sizes)
-    common, group = np.full(len(letters), rounds), np.zeros(len(letters), np.int32)
-    for length in range(rounds):
+    common, group = np.zeros(len(letters), np.int32), np.zeros(len(letters), np.int32)
+    for _ in range(length // 2):
         before = np.empty_like(letters)
         before[np.argsort(shard, kind="stable")] = letters  # shards follow each other there
         order = np.argsort(before, kind="stable")
         shard, group, before = shard[order], group[order], before[order]
         new = np.concatenate([[True], (group[1:] != group[:-1]) | (before[1:] != before[:-1])])
-        common[new & (common == rounds)] = length
         group = np.cumsum(new, dtype=np.int32)
+        common += 2 * ~new
     return shard, common
 
 
@@ -272,11 +273,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         texts, firsts = table["bytes"].to_pylist(), {}
         for at, text in enumerate(texts):
             firsts.setdefault(text, at)
-        # Every string of a run holds the gram with SIDE bytes before it or behind it.
-        sides = [(text[max(0, p - SIDE):p + GRAM], text[p:p + GRAM + SIDE]) for text, p in
-                 zip(firsts, table["place"].to_numpy()[list(firsts.values())].tolist(), strict=True)]
-        before, behind = (Counter(x) for x in zip(*sides, strict=True))
-        at = np.array([i for i, (x, y) in zip(firsts.values(), sides, strict=True) if before[x] > 1 or behind[y] > 1], np.int64)
+        # Every string of a run holds one of these pieces around the gram; a run that shares none repeats nothing.
+        pieces = [{text[p - a:p - a + LENGTH - STEP] for a in range(0, GRAMS - 1, STEP) if a <= p and p - a + LENGTH - STEP <= len(text)}
+                  for text, p in zip(firsts, table["place"].to_numpy()[list(firsts.values())].tolist(), strict=True)]
+        often = Counter(piece for own in pieces for piece in own)
+        at = np.array([i for i, own in zip(firsts.values(), pieces, strict=True) if any(often[piece] > 1 for piece in own)], np.int64)
         docs, starts = (table[c].to_numpy()[at] for c in ("doc_id", "start"))
         found = np.array(list(repeated([texts[i] for i in at], docs, starts)) if len(at) else [], np.int64).reshape(-1, 3)
         text, first, last = found.T
