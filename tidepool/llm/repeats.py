@@ -199,12 +199,32 @@ def _runs_of(doc: int, text: bytes, common: np.ndarray) -> np.ndarray:
     return found
 
 
-def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(x, pa.int64()) for x in (doc, start, end)], ["doc_id", "start", "end"])
+def _packed(doc: np.ndarray, start: np.ndarray, end: np.ndarray, parts: int) -> pa.Table:
+    """Spans in one row for each group of documents."""
+    group = doc % parts
+    spans = np.stack([doc, start, end], axis=1).astype("<i8")[np.argsort(group, kind="stable")]
+    numbers, first = np.unique(spans[:, 0] % parts, return_index=True)
+    pieces = [spans[a:b].tobytes() for a, b in zip(first, np.append(first, len(spans))[1:], strict=True)]
+    return pa.table({"docs": pa.array(numbers, pa.int64()), "spans": pa.array(pieces, pa.binary())})
+
+
+def _per_document(table: pa.Table) -> pa.Table:
+    """One row for each document of a group, with its spans joined where they overlap or touch."""
+    spans = np.concatenate([np.frombuffer(x.as_py(), "<i8").reshape(-1, 3) for x in table["spans"]])
+    doc, start, end = spans[np.lexsort((spans[:, 1], spans[:, 0]))].T
+    # Spans of later documents lie behind those of earlier ones, so that one running maximum serves all.
+    shift = np.cumsum(np.append(0, np.diff(doc) != 0)) * (int(end.max()) + 1)
+    furthest = np.maximum.accumulate(end + shift)
+    first = np.flatnonzero(np.append(True, (start + shift)[1:] > furthest[:-1]))
+    last = np.append(first[1:], len(doc)) - 1
+    owner = np.flatnonzero(np.append(True, np.diff(doc[first]) != 0))
+    joined = pa.StructArray.from_arrays([pa.array(start[first]), pa.array((furthest - shift)[last])], ["start", "end"])
+    return pa.table({"doc_id": pa.array(doc[first][owner]),
+                     "spans": pa.ListArray.from_arrays(pa.array(np.append(owner, len(first)), pa.int32()), joined)})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Bytes of each document that repeat earlier ones: ``doc_id``, ``start`` and ``end``, perhaps overlapping.
+    """Bytes that repeat earlier ones: ``doc_id`` and ``spans``, an array of ``start`` and ``end``, for each document with any.
 
     ``docs`` has ``doc_id`` (unique, not null) and ``text`` (not null).
     """
@@ -240,13 +260,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         same = np.append(False, same_gram & (own["all"][1:] == own["all"][:-1]))
         unequal = np.unique(own["gram"][1:][same_gram & ~same[1:]] >> np.uint64(64 - MARKS))
         again = own[same]
-        yield pa.record_batch([*_spans(again["doc"], again["start"], again["start"] + again["size"]).columns,
-                               pa.nulls(len(again), pa.binary())], ["doc_id", "start", "end", "unequal"])
-        yield pa.record_batch([*_spans(np.array([-1]), np.array([0]), np.array([0])).columns,
-                               pa.array([unequal.astype("<u4").tobytes()], pa.binary())], ["doc_id", "start", "end", "unequal"])
+        found = _packed(again["doc"], again["start"], again["start"] + again["size"], parts)
+        yield from found.append_column("unequal", pa.nulls(len(found), pa.binary())).to_batches()
+        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([unequal.astype("<u4").tobytes()], pa.binary())],
+                              ["docs", "spans", "unequal"])
 
     matched = settled(docs.mapInArrow(cut, "part int, runs binary").groupBy("part")
-                      .applyInArrow(match, "doc_id long, start long, end long, unequal binary"))
+                      .applyInArrow(match, "docs long, spans binary, unequal binary"))
     marks = np.zeros(1 << MARKS - 3, np.uint8)
     for row in matched.where("unequal is not null").select("unequal").toLocalIterator():
         at = np.frombuffer(row[0], "<u4")
@@ -281,12 +301,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         docs, starts = (table[c].to_numpy()[at] for c in ("doc_id", "start"))
         found = np.array(list(repeated([texts[i] for i in at], docs, starts)) if len(at) else [], np.int64).reshape(-1, 3)
         text, first, last = found.T
-        return pa.Table.from_batches([_spans(docs[text], starts[text] + first, starts[text] + last + LENGTH)])
+        return _packed(docs[text], starts[text] + first, starts[text] + last + LENGTH, parts)
 
     small = F.pmod(F.xxhash64("gram"), F.lit(8 * parts)).alias("part")
     ends = (docs.mapInArrow(fetch, "gram long, doc_id long, start long, place long, bytes binary")
-            .select("*", small).groupBy("part").applyInArrow(compare, "doc_id long, start long, end long"))
-    return matched.where("unequal is null").drop("unequal").union(ends)
+            .select("*", small).groupBy("part").applyInArrow(compare, "docs long, spans binary"))
+    return (matched.where("unequal is null").drop("unequal").union(ends).groupBy("docs")
+            .applyInArrow(_per_document, "doc_id long, spans array<struct<start: long, end: long>>"))
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
@@ -302,20 +323,19 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     unique = packed.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
     longest = Window.partitionBy("doc_id").orderBy(F.desc(F.octet_length("text")), F.xxhash64("text"))
     numbered = packed.withColumn("turn", F.lit(1) if unique else F.row_number().over(longest))
-    spans = (repeated_spans(numbered.where("doc_id is not null and turn = 1").select("doc_id", "text")).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start", "end")).alias("spans"), F.lit(1).alias("turn")))
+    spans = (repeated_spans(numbered.where("doc_id is not null and turn = 1").select("doc_id", "text"))
+             .withColumn("turn", F.lit(1)))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
             for text, spans in zip(batch["text"].cast(pa.large_binary()), batch["spans"], strict=True):
                 text, kept, end, removed, stretches = text.as_py(), [], 0, 0, 0
-                for a, b in sorted((s["start"], s["end"]) for s in spans.as_py() or ()):
-                    if a > end or not stretches:
-                        kept.append(text[end:a])
-                        stretches += 1
-                    removed += max(0, b - max(a, end))
-                    end = max(end, b)
+                for a, b in ((s["start"], s["end"]) for s in spans.as_py() or ()):
+                    kept.append(text[end:a])
+                    stretches += 1
+                    removed += b - a
+                    end = b
                 texts.append(b"".join([*kept, text[end:]]))
                 counts.append((len(text), removed, stretches))
             own = dict(zip(batch.schema.names, batch.columns, strict=True)) | {"text": pa.array(texts, pa.binary())}
