@@ -155,8 +155,12 @@ def in_order(conversations: DataFrame) -> DataFrame:
 
 
 def _streamed(rows: DataFrame, order: list, run: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
-    """``run`` over the rows of a task: whole conversations, each in order, none held as a whole."""
-    return _mapped(rows.repartition("conv_id").sortWithinPartitions("conv_id", *order), run, schema)
+    """``run`` over the rows of a task: whole conversations, each in order, none held as a whole.
+
+    The number of tasks is given, since Spark would merge parts by their bytes, which say little about the work.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _mapped(rows.repartition(parts, "conv_id").sortWithinPartitions("conv_id", *order), run, schema)
 
 
 def _mapped(rows: DataFrame, run: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
