@@ -34,13 +34,13 @@ def test_positions_follow_completion(leaves):
 
 def test_manifest_over_several_builders(spark):
     """One group needs two tiers of builders, one has a single leaf, and one has no name."""
-    rows = spark.range(70_003).select(
+    rows = spark.range(9_003).select(
         "id", F.when(F.col("id") == 5, "x").when(F.col("id") % 1000 != 1, "a").alias("lang"), F.col("id").cast("string").alias("subroot"), F.lit(1).alias("place"))
     rows = rows.withColumn("leaf", F.sha2(F.col("id").cast("string").cast("binary"), 256))
     made = merkle.manifest(rows, "lang", "id")
     assert made.columns == ["lang", "id", "leaf", "place", "subroot", "root", "proof"]
     groups = {None: [], "a": [], "x": []}
-    for n in range(70_003):
+    for n in range(9_003):
         groups["x" if n == 5 else "a" if n % 1000 != 1 else None].append(sha(str(n)))
     tops = {lang: tree(nodes)[-1][0] for lang, nodes in groups.items()}
     root = tree(list(tops.values()))[-1][0]
@@ -77,7 +77,7 @@ def test_archives(spark, table, tmp_path):
 
 def test_archives_keep_small_payloads_and_find_damage(spark, table, tmp_path):
     pages = table([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "page_id long, url string, html string")
-    warc.write_archives(pages, f"{tmp_path}/warc", least=3)
+    warc.write_archives(pages, f"{tmp_path}/warc", least=3, compression="none")
     assert [r.page_id for r in warc.read_archives(spark, f"{tmp_path}/warc").where("record_type = 'revisit'").collect()] == [3]
     warc.write_archives(pages.limit(0), f"{tmp_path}/none")
     assert warc.read_archives(spark, f"{tmp_path}/none").count() == 0

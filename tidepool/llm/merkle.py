@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.frames import settled, unpacked, with_columns, with_rest
 
-#: Nodes below one node, and levels that one builder completes (32,768 leaves).
-WIDTH, LEVELS = 8, 5
+#: Nodes below one node, and levels that one builder completes (4,096 leaves).
+WIDTH, LEVELS = 8, 4
 #: Length of a digest as hexadecimal text.
 DIGEST = 64
 PROOF = "array<struct<place:int,siblings:string>>"

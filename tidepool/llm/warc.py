@@ -2,14 +2,15 @@
 
 Records that repeat a payload become revisits: a header that names the record which has the
 payload.  Which one that is comes from the headers alone.  They are shuffled by a digest of the
-payload, and each record is joined to the response it revisits.  Then the pages are dealt into
-archives of bounded size and written by Spark's text writer, whose line end is the blank line
-that closes a record.
+payload, and each record is joined to the response it revisits.  Then the pages are written in
+archives of bounded size by Spark's text writer, whose line end is the blank line that closes a
+record.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -60,21 +61,23 @@ def _record_id(page_id: Column, content: Column) -> Column:
     return F.concat(F.lit("<urn:uuid:"), parts[0], F.lit("-"), parts[1], F.lit("-8"), parts[2], F.lit("-8"), parts[3], F.lit("-"), parts[4], F.lit(">"))
 
 
-def write_archives(pages: DataFrame, folder: str, least: int = 0, archive_bytes: int = ARCHIVE) -> None:
+def write_archives(pages: DataFrame, folder: str, least: int = 0, archive_bytes: int = ARCHIVE, compression: str = "gzip") -> None:
     """Writes a record for each row of ``pages`` (``page_id``, ``url``, ``html``) into a new folder.
 
     The payload is the html in UTF-8, nothing for null.  Of records with equal payloads of at
     least ``least`` bytes, that with the largest page id holds the payload and the others
     revisit it.  A row without an id revisits too, if any row of its payload has an id.  Rows that
     repeat both id and payload of a response are responses like it.  Line ends in a url become
-    spaces.  Other columns are ignored.
+    spaces.  Other columns are ignored.  An archive is compressed as a whole; tools that jump to
+    single records need ``compression="none"``.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     read = pages.select("page_id", F.col("url").cast("string").alias("url"), payload.alias("payload")).withColumn("content", F.sha2("payload", 256))
     read = read.withColumn("record", _record_id(F.col("page_id"), F.col("content")))
     headers = settled(read.select("record", "page_id", "content", F.octet_length("payload").cast("long").alias("size")))
-    archives = 1 + (headers.agg(F.sum("size")).first()[0] or 0) // archive_bytes
-    rows = read.repartition(archives, "record").join(revisits(headers.where(F.col("size") >= least)), "record", "left")
+    rows, size = headers.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    together = max(1, rows * archive_bytes // (size + 1))
+    met = read.join(revisits(headers.where(F.col("size") >= least)), "record", "left")
 
     again = F.col("refers_to").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
@@ -94,7 +97,8 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, archive_bytes:
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", (F.octet_length(http) + F.when(again, 0).otherwise(F.octet_length("payload"))).cast("string")))
     body = F.when(again, F.lit("")).otherwise(F.col("payload").cast("string"))
-    rows.select(F.concat(header, F.lit(CRLF), http, body).alias("value")).write.option("lineSep", BLANK).text(folder)
+    (met.select(F.concat(header, F.lit(CRLF), http, body).alias("value"))
+     .write.option("maxRecordsPerFile", min(together, 1 << 30)).option("compression", compression).text(folder, lineSep=BLANK))
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -105,6 +109,7 @@ def _fields(head: bytes) -> dict[str, str]:
 
 def records(whole: bytes) -> Iterator[tuple]:
     """The records of an archive; checks each stored payload against its digest."""
+    whole = gzip.decompress(whole) if whole.startswith(b"\x1f\x8b") else whole
     at, gap = 0, BLANK.encode()
     while at < len(whole):
         start = whole.index(gap, at) + len(gap)
