@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.workspace import ensure_checkpoint_dir
+
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: str,
                    slice_width: int) -> DataFrame:
@@ -50,3 +52,20 @@ def greatest_before(df: DataFrame, keys: Sequence[str], order: str, value: str,
         Window.partitionBy(*keys).orderBy("__s").rowsBetween(*earlier)).alias("__outside"))
     inside = F.max(value).over(Window.partitionBy(*keys, "__s").orderBy(order).rowsBetween(*earlier))
     return rows.join(slices, keys + ["__s"]).withColumn("__before", F.greatest(inside, "__outside")).drop("__s", "__outside")
+
+
+def numbered(df: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Add consecutive numbers in the order of some columns, without one task for all rows.
+
+    Rows are dealt to tasks in ranges of the order; only the sizes of the ranges (one row per
+    task) meet in one place.  Ties must be full copies for reruns to agree.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("__at", 33)
+    ranges = dealt.groupBy(part.alias("__part")).agg(F.count("*").alias("__rows"))
+    before = F.sum("__rows").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select("__part", F.coalesce(before, F.lit(0)).alias("__before"))
+    within = F.col("__at").bitwiseAND(F.lit((1 << 33) - 1))
+    return (dealt.join(F.broadcast(ranges), part == F.col("__part"))
+            .withColumn(name, F.col("__before") + within + start).drop("__at", "__part", "__before"))

@@ -20,6 +20,7 @@ from tidepool.functions import logs as L
 from tidepool.operators.graph import pagerank
 from tidepool.operators.sessions import sessionize
 from tidepool.sinks import database as db
+from tidepool.sources.files import inline_table
 from tidepool.workspace import jdbc_url, read_table, run_dir
 
 
@@ -121,6 +122,40 @@ def log_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(nonempty("endpoint"), F.col("endpoint"))).alias("endpoints")))
 
 
+#: What clients ask for that look for weak spots: the target and how the endpoint starts.
+PROBES = [
+    ("login", "/wp-login.php"), ("login", "/xmlrpc.php"), ("admin", "/wp-admin/"), ("admin", "/admin/"),
+    ("secrets", "/.env"), ("secrets", "/.git/"), ("secrets", "/config.json"), ("secrets", "/backup"),
+    ("server", "/phpinfo.php"), ("server", "/server-status"), ("server", "/cgi-bin/"),
+]
+
+
+def log_probe_clients(spark: SparkSession, data_dir: str, rules=PROBES) -> DataFrame:
+    """Per host and target: the requests that start with one of the target's prefixes.
+
+    The rules become one expression over the endpoint, so the log isn't joined with them.
+    """
+    typed = inline_table(spark, rules, "target string, prefix string").collect()
+    met = [F.when(F.startswith(F.col("endpoint"), F.lit(rule.prefix)), F.lit(rule.target)) for rule in typed]
+    probes = (parse(lines(spark, data_dir), keep=(), with_time=True).where(nonempty("host"))
+              .withColumn("target", F.explode(F.array_distinct(F.array_compact(F.array(*met))))))
+    return probes.groupBy("host", "target").agg(
+        F.count("*").alias("probes"), F.count_distinct(F.substring_index("endpoint", "?", 1)).alias("paths"),
+        F.count_if(F.col("status").between(200, 299)).alias("answered"),
+        F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
+
+
+def log_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hosts of each first week come back in each later week."""
+    seen = (lines(spark, data_dir).select(L.log_host("value").alias("host"), L.event_time("value").alias("at"))
+            .where(nonempty("host") & F.col("at").isNotNull()))
+    hosts = seen.groupBy("host").agg(F.collect_set(F.to_date(F.date_trunc("week", "at"))).alias("weeks"))
+    first = F.array_min("weeks")
+    back = (hosts.select(first.alias("first_week"), F.explode("weeks").alias("week"))
+            .groupBy("first_week", (F.date_diff("week", "first_week") / 7).cast("int").alias("weeks_later")).agg(F.count("*").alias("hosts")))
+    return back.withColumn("share", F.col("hosts") / F.max("hosts").over(Window.partitionBy("first_week")))
+
+
 def log_hourly_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client and server error counts and rate per UTC hour."""
     df = lines(spark, data_dir).select(F.date_trunc("hour", L.event_time("value")).alias("hour"),
