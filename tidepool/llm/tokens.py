@@ -3,7 +3,8 @@
 Texts repeat their words, and a byte-level tokenizer never merges across a space.
 So each worker cuts a text at its spaces, asks the tokenizer once for each new
 piece and joins the stored ids.  Texts in which a space touches other white space
-go to the tokenizer whole, since white-space runs are tokens of their own.
+go to the tokenizer whole, since white-space runs are tokens of their own, and so do
+texts that hold a special token.
 
 The ids are those of ``Tokenizer.encode(text, add_special_tokens=False).ids``.
 """
@@ -14,7 +15,6 @@ import functools
 import json
 import os
 import re
-import struct
 
 from tokenizers import Tokenizer
 
@@ -47,24 +47,27 @@ class Encoder(dict):
             #: Such vocabularies drop white space and case, so that a piece has no leading space.
             self.drops_space = bool(json.load(f).get("normalizer"))
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.tokenize = self.tokenizer.model.tokenize
-        self.letters, self.code = _byte_letters(), {2: "H", 4: "I"}[id_bytes]
+        self.letters = _byte_letters()
+        #: Each id as little-endian bytes.
+        self.packed = [n.to_bytes(id_bytes, "little") for n in range(self.tokenizer.get_vocab_size())]
+        #: Tokens such as an end mark are found in a text before it is cut into words.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.part = functools.lru_cache(1000)(self._part)
 
     def pack(self, *ids: int) -> bytes:
         """Ids as little-endian bytes."""
-        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+        return b"".join([self.packed[n] for n in ids])
 
     def _ids(self, text: str) -> bytes:
         return self.pack(*self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _part(self, part: str) -> list[int]:
+    def _part(self, part: str) -> bytes:
         if part.isascii():  # only the space and the line end are written otherwise
             written = part.replace(" ", self.letters[32]).replace("\n", self.letters[10])
         else:
             written = part.encode().decode("latin-1").translate(self.letters)
-        return [t.id for t in self.tokenize(written)]
+        return b"".join([self.packed[t.id] for t in self.tokenize(written)])
 
     def __missing__(self, piece: str) -> bytes | None:
         if len(self) >= PIECES_KEPT:
@@ -76,10 +79,9 @@ class Encoder(dict):
                 word, line = word.lower(), ""
             elif not line:
                 word = f" {word}"
-            ids = self._part(word)
+            found = self._part(word)
             if line or marks:
-                ids = [*(self.part(line) if line else []), *ids, *(self.part(marks) if marks else [])]
-            found = self.pack(*ids)
+                found = (self.part(line) if line else b"") + found + (self.part(marks) if marks else b"")
         elif self.drops_space:
             found = self._ids(piece)
         elif not piece or piece[-1].isspace():
@@ -94,6 +96,8 @@ class Encoder(dict):
         """The ids of a text, none for null."""
         if not text:
             return b""
+        if any(token in text for token in self.special):
+            return self._ids(text)
         if self.drops_space:
             return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
         first, *rest = text.replace("\n", " \n").split(" ")
