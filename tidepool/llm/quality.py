@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.learning import held_out, labelled_sample, sigmoid, with_scores
+from tidepool.llm.learning import fitted, held_out, sigmoid, with_scores
 from tidepool.workspace import read_table
 
 #: Documents of each label that the network learns from at most.
@@ -141,7 +141,7 @@ def fit_texts(texts: list[bytes], labels: np.ndarray) -> QualityModel:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, each: int = SAMPLE) -> QualityModel:
     """Learns from at most ``each`` labelled documents of each kind (``labels``: ``doc_id``, ``quality``)."""
-    return fit_texts(*labelled_sample(docs, labels, "quality", each))
+    return fitted(docs, labels, "quality", each, fit_texts)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.learning import held_out, in_batches, labelled_sample, sigmoid, with_scores
+from tidepool.llm.learning import fitted, held_out, in_batches, sigmoid, with_scores
 from tidepool.workspace import read_table
 
 #: Documents of each label that the machine learns from at most.
@@ -192,7 +192,7 @@ def fit_texts(texts: list[bytes], labels: np.ndarray) -> ToxicityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, each: int = SAMPLE) -> ToxicityModel:
     """Learns from at most ``each`` labelled documents of each kind (``labels``: ``doc_id``, ``toxic``)."""
-    return fit_texts(*labelled_sample(docs, labels, "toxic", each))
+    return fitted(docs, labels, "toxic", each, fit_texts)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
