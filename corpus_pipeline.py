@@ -21,7 +21,9 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops lines that three documents or more hold, except from the last of them."""
-    stripped = line_dedup.dedup_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    stripped = line_dedup.dedup_lines(docs)
+    if "n_chars" in docs.columns:
+        stripped = stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return stripped.select(docs.columns)
 
 
