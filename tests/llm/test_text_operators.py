@@ -165,3 +165,20 @@ def test_mix_sources(table, corpus):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
     emitted = mixing.mixed_documents(table(corpus, DOCS)).groupBy("doc_id").count().collect()
     assert {r.doc_id: r["count"] for r in emitted} == {i: r["copies"] for i, r in got.items() if r["copies"]}
+
+
+def test_columns_with_the_names_of_inner_ones_stay(table):
+    """Made-up rows with repeated and missing ids, and columns named like those that the operators use inside."""
+    rows = [(1, "a b c d", "x"), (1, "other words stand here", "x"), (2, "a b c d", None), (None, "a b c d", "y"), (None, None, "y")]
+    names = ["kept", "_kept", "rest", "row", "_source", "_band", "_slice", "_offset", "_ahead", "bits", "Copies2"]
+    docs = table(rows, DOCS).withColumns({name: F.concat(F.lit(name), F.coalesce("text", F.lit(""))) for name in names})
+    one = simhash.one_of_each(docs)
+    assert one.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in one.collect()) == [(0, ""), (0, "a b c d"), (1, "a b c d"), (1, "other words stand here")]
+    mixed = mixing.mix_sources(docs.withColumn("size", mixing.word_count(F.col("text"))))
+    assert set(docs.columns) < set(mixed.columns)
+    emitted = mixing.mixed_documents(docs)
+    assert emitted.columns == docs.columns
+    for r in [*one.collect(), *mixed.collect(), *emitted.collect()]:
+        assert all(r[name] == name + (r.text or "") for name in names)
+    assert mixed.count() == len(rows)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.frames import settled
+from tidepool.llm.frames import settled, unpacked, with_rest
 from tidepool.workspace import read_table
 
 #: What separates words: ASCII white space only.
@@ -72,7 +72,8 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     last.  Null sizes count as 0.  Each row counts, rows with a repeated or null id too.
     An empty table gives an empty result.  The same table and ``seed`` give the same mix.
     """
-    docs = docs.drop("source_size", "target", "copies", "taken").withColumn("size", F.coalesce("size", F.lit(0)))
+    docs, rest = with_rest(docs, ["doc_id", "source", "size"], ["source_size", "target", "copies", "taken"])
+    docs = (docs if rest else docs.drop("rest")).withColumn("size", F.coalesce("size", F.lit(0)))
     # Never null, so that joins and windows on it share one shuffle.
     name = F.when(F.col("source").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), "source"))
     cell = ["_source", "_band", "_slice"]
@@ -93,8 +94,8 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     rank = F.col("_ahead") + F.row_number().over(inside)
     crossed = F.floor(F.col("_offset") + per_row * rank) - F.floor(F.col("_offset") + per_row * (rank - 1))
     return (dealt.join(starts, cell).withColumn("copies", crossed)
-            .withColumn("taken", F.col("copies") * F.col("size"))
-            .drop(*cell, "_offset", "_ahead"))
+            .select("doc_id", "source", "size", *unpacked(rest), "source_size", "target", "copies",
+                    (F.col("copies") * F.col("size")).alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -146,9 +146,9 @@ def one_of_each(docs: DataFrame, **options) -> DataFrame:
 
     Rows without an id can't be told apart and stay.
     """
-    kept = (near_duplicates(docs, **options).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left").where(
-        F.col("_kept").isNotNull() | docs["doc_id"].isNull()).drop("_kept")
+    groups, key = near_duplicates(docs, **options), docs["doc_id"].cast("long")
+    kept = groups.where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("kept")).distinct()
+    return docs.join(kept, key.eqNullSafe(kept["kept"]), "left_semi")
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
