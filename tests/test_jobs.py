@@ -6,10 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from helpers import rows
 from tidepool.functions import logs
 from tidepool.operators.graph import pagerank
 from tidepool.operators.spatial import kmeans_fixed_point
 from tidepool.plans import incidents, staff
+from tidepool.sinks import database
 from tidepool.streaming import jobs
 from tidepool.workspace import jdbc_url, run_dir, unique_table_name
 
@@ -82,3 +84,12 @@ def test_no_silent_stop_before_convergence(spark):
     points = spark.createDataFrame([(i, float(i * i % 17), float(i)) for i in range(40)], "id int, x double, y double")
     with pytest.raises(RuntimeError, match=re.escape("no fixed point in 0 rounds")):
         kmeans_fixed_point(points, "id", 3, max_rounds=0)
+
+
+def test_database_of_a_local_session_may_lie_at_a_file_address(spark, tmp_path):
+    """Shared folders are often given as addresses, which Derby can't open."""
+    for number, folder in enumerate([f"file://{tmp_path}/a", f"file:{tmp_path}/b", f"{tmp_path}/c"]):
+        url = jdbc_url(spark, folder)
+        database.jdbc_append(spark.range(number, number + 2), url, "NUMBERS")
+        assert rows(spark.read.jdbc(url, "NUMBERS")) == [(number,), (number + 1,)]
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["a", "b", "c"]
