@@ -10,7 +10,7 @@ from helpers import rows
 from tidepool.functions import logs
 from tidepool.operators.graph import pagerank
 from tidepool.operators.spatial import kmeans_fixed_point
-from tidepool.plans import incidents, staff
+from tidepool.plans import access_log, incidents, staff
 from tidepool.sinks import database
 from tidepool.streaming import jobs
 from tidepool.workspace import jdbc_url, run_dir, unique_table_name
@@ -93,3 +93,34 @@ def test_database_of_a_local_session_may_lie_at_a_file_address(spark, tmp_path):
         database.jdbc_append(spark.range(number, number + 2), url, "NUMBERS")
         assert rows(spark.read.jdbc(url, "NUMBERS")) == [(number,), (number + 1,)]
     assert sorted(p.name for p in tmp_path.iterdir()) == ["a", "b", "c"]
+
+
+def test_rollup_needs_no_database(spark, tmp_path, monkeypatch):
+    def refuse(*args):
+        raise AssertionError("no database is named")
+
+    # Made-up log lines.
+    lines = ['a.example - - [01/Jul/2026:23:30:00 -0100] "GET / HTTP/1.1" 200 5 "-" "x"', 'a.example - - [02/Jul/2026:10:00:00 +0000] "GET / HTTP/1.1" 304 - "-" "x"',
+             'b.example - - [02/Jul/2026:01:00:00 +0200] "GET / HTTP/1.1" 200 7 "-" "x"', "no time", ""]
+    spark.createDataFrame([("f", n, line) for n, line in enumerate(lines)], "log_file string, line_no long, value string").write.parquet(f"{tmp_path}/access_log.parquet")
+    monkeypatch.setattr(database, "connect", refuse)
+    assert rows(access_log.log_daily_rollup_merge(spark, str(tmp_path))) == rows([(dt.date(2026, 7, 2), "a.example", 2, 5), (dt.date(2026, 7, 1), "b.example", 1, 7)])
+
+
+@pytest.mark.parametrize("place", ["files", "database"])
+def test_rollup_replaces_its_keys_and_keeps_other_rows(spark, tmp_path, place):
+    table, url, days = unique_table_name("hosts"), jdbc_url(spark, str(tmp_path)), [dt.date(2026, 7, n) for n in (1, 2, 3)]
+
+    def merged(run, number):
+        rollup = spark.createDataFrame(run, "day date, host string, hits long, bytes long")
+        if place == "files":
+            access_log.merge_rollup_files(rollup, table, f"{tmp_path}/{number}")
+            return rows(spark.table(table))
+        access_log.merge_rollup(rollup, url, table)
+        return rows(spark.read.jdbc(url, table))
+
+    first = [(day, host, 1, 10) for day in days[:2] for host in "abcdefgh"]
+    second = [(days[1], "a", 5, 0), (days[2], "a", 2, 20)]
+    both = [row for row in first if row[:2] != (days[1], "a")] + second
+    for number, (run, wanted) in enumerate([(first, first), (first, first), (second, both), (second, both), ([], both)]):
+        assert merged(run, number) == rows(wanted)

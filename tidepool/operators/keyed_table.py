@@ -77,3 +77,19 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
     made = _write_parts(merge(current, batch), base, keys, parts) if touched else {}
     _publish(spark, table, base, folders | made, keys, parts, batch_id)
     return touched
+
+
+def replace_rows(table: str, rows: DataFrame) -> list[int]:
+    """Puts rows in the place of those with the same keys, keeps all others and returns the rewritten parts.
+
+    Doing it again with the same rows leaves the table's rows as they are.  Keys of ``rows`` must be
+    unique and not null.
+    """
+    spark = rows.sparkSession
+    known = _properties(spark, table)
+    rows = rows.persist()
+    try:
+        return merge_batch(spark, table, rows, int(known["batch"]) + 1,
+                           lambda current, new: current.join(new, known["keys"].split(","), "left_anti").unionByName(new))
+    finally:
+        rows.unpersist()

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import logs as L
 from tidepool.operators.graph import pagerank
+from tidepool.operators.keyed_table import create_keyed_table, replace_rows
 from tidepool.operators.sessions import sessionize
 from tidepool.sinks import database as db
 from tidepool.sources.files import inline_table
-from tidepool.workspace import jdbc_url, read_table, run_dir
+from tidepool.workspace import read_table, run_dir, shared_database, unique_table_name
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,10 +291,28 @@ def merge_rollup(rollup: DataFrame, url: str, table: str) -> None:
         db.execute(spark, url, [f"DROP TABLE {staging}"])
 
 
+def merge_rollup_files(rollup: DataFrame, table: str, base: str) -> None:
+    """Merge a (day, host) rollup into a keyed table of Parquet files on shared storage.
+
+    The keys of the run replace their rows and every other row stays, so a
+    rerun or a restart leaves the same table.  A missing table is made in the
+    new folder ``base``.
+    """
+    if not rollup.sparkSession.catalog.tableExists(table):
+        create_keyed_table(rollup.limit(0), table, base, ["day", "host"])
+    replace_rows(table, rollup)
+
+
 def log_daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-day, per-host hits and bytes merged into a keyed database table."""
-    folder = run_dir(spark, "log_daily_rollup_merge")
-    url = jdbc_url(spark, folder)
-    table = "HOST_DAILY"
-    merge_rollup(daily_host_rollup(lines(spark, data_dir)), url, table)
-    return spark.read.jdbc(url, table).select("day", "host", "hits", "bytes")
+    """Per-day, per-host hits and bytes merged into a keyed table.
+
+    The table is in the database that ``tidepool.jdbc.url`` names, or else in
+    files that every executor can reach.
+    """
+    rollup, url = daily_host_rollup(lines(spark, data_dir)), shared_database(spark)
+    if url:
+        merge_rollup(rollup, url, "HOST_DAILY")
+        return spark.read.jdbc(url, "HOST_DAILY").select("day", "host", "hits", "bytes")
+    table = unique_table_name("host_daily")
+    merge_rollup_files(rollup, table, run_dir(spark, "log_daily_rollup_merge"))
+    return spark.table(table).select("day", "host", "hits", "bytes")
