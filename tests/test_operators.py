@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tidepool.operators.hierarchy import ancestors
 from tidepool.operators.merge import upsert
 from tidepool.operators.ordered import previous_value
 from tidepool.operators.sessions import sessionize
-from tidepool.operators.spatial import haversine_km, kmeans_fixed_point, nearest_neighbors
+from tidepool.operators.spatial import CROWD, cell_width, haversine_km, kmeans_fixed_point, nearest_neighbors
 from tidepool.plans import contacts as C
 
 
@@ -124,6 +125,35 @@ def test_nearest_neighbors_brute_force(spark):
         assert math.isclose(got[p[0]][1], best[0], abs_tol=1e-6)
 
 
+def test_nearest_neighbors_with_a_crowded_place_a_dense_town_and_a_point_without_id(spark):
+    rnd = random.Random(5)
+    pts = [(f"c{i:05d}", 40.0, -90.0) for i in range(3000)]
+    pts += [(f"t{i:03d}", 41 + rnd.random() / 1000, -80 + rnd.random() / 1000) for i in range(300)]
+    pts += [(f"w{i:02d}", rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(40)]
+    pts += [("e1", 0.0, 180.0), ("e2", 0.1, -180.0), ("n1", 90.0, 5.0), ("n2", 89.9, -170.0)]
+    df = spark.createDataFrame([*pts, (None, 40.0, -90.0)], "id string, lat double, lon double")
+    got = {r.id: r.neighbor for r in nearest_neighbors(df).collect()}
+
+    ids, lat, lon = (np.array(x) for x in zip(*sorted(pts)))
+    la, lo = np.radians(lat), np.radians(lon)
+    xyz = np.stack([np.cos(la) * np.cos(lo), np.cos(la) * np.sin(lo), np.sin(la)], axis=1)
+    want = {}
+    for i, point in enumerate(xyz):
+        apart = ((xyz - point) ** 2).sum(axis=1)
+        apart[i] = np.inf
+        want[str(ids[i])] = str(ids[apart.argmin()])
+    assert got == want
+
+
+def test_grid_cells_get_narrower_where_points_are_dense(spark):
+    rnd = random.Random(6)
+    for spread in (1.0, 1e-3):
+        pts = [tuple(rnd.uniform(0, spread) for _ in "xyz") for _ in range(2000)]
+        width = cell_width(spark.createDataFrame(pts, "x double, y double, z double"), ["x", "y", "z"])
+        cells = Counter(tuple(int((c + 1) // width) for c in p) for p in pts)
+        assert 1 < sum(n * n for n in cells.values()) / len(pts) <= CROWD
+
+
 def test_kmeans_is_a_fixed_point(spark):
     rnd = random.Random(2)
     pts = [(i, rnd.gauss(c[0], 0.3), rnd.gauss(c[1], 0.3)) for i, c in

postal_nearest_neighbor: fit the search grid to the density of the points

Symptom: Every point was copied to 27 grid cells of a fixed width, so denser data gave both a large shuffle and ever more pairs per cell.
Evidence: On 80,000 lines the profiler showed 105 MB of shuffle and 1,017 CPU seconds a GB; on 8,000 lines 14 MB and 168.
Fix: Cells are as narrow as the density asks for, a point's own cell bounds how far it has to look, and of many points at one place only two are compared with others.
Effect: at 1 GB of input CPU 471 -> 366 s, shuffle 1.71 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 773 -> 154 MB; at 6 GB of input CPU 3918 -> 629 s, shuffle 11.48 -> 3.10 GB, spill 106.74 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 1662 -> 528 MB; with hot keys, at 1 GB of input CPU 411 -> 333 s, shuffle 1.71 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 773 -> 154 MB.

@@ -4,14 +4,20 @@ nearest neighbours on the sphere without comparing all pairs.
 
 from __future__ import annotations
 
-from math import isclose
+from math import isclose, sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.workspace import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0088
+#: Columns that number the cells of a grid.
+CELL = ["gx", "gy", "gz"]
+#: Points that share a grid cell on average, at most, when a search for neighbours begins.
+CROWD = 12
+#: Grid cells don't get narrower than this (in radii; 6 micrometres on Earth).
+FINEST = 1e-12
 
 
 # ------------------------------------------------------------ k-means
@@ -87,19 +93,49 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
+def _cell(coordinate: Column, width: float) -> Column:
+    return F.floor((coordinate + F.lit(1.0)) / F.lit(width))
+
+
+def _in_cells(points: DataFrame, axes: list[str], width: float) -> DataFrame:
+    """``points`` with the grid cell ``gx, gy, gz`` that each lies in."""
+    return points.select("*", *[_cell(F.col(a), width).alias(g) for a, g in zip(axes, CELL)])
+
+
+def _in_cells_around(points: DataFrame, axes: list[str], width: float, reach: Column) -> DataFrame:
+    """A copy of each point for every grid cell that lies within ``reach`` of it on each axis."""
+    for a, g in zip(axes, CELL):
+        lowest, highest = _cell(F.col(a) - reach, width), _cell(F.col(a) + reach, width)
+        points = points.select("*", F.explode(F.sequence(lowest, highest)).alias(g))
+    return points
+
+
+def cell_width(points: DataFrame, axes: list[str]) -> float:
+    """A width of grid cells at which points share theirs with at most ``CROWD`` points on average."""
+    width = 2.0
+    while True:
+        cells = _in_cells(points, axes, width).groupBy(*CELL).agg(F.count("*").cast("double").alias("n"))
+        shared = cells.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 0
+        if shared <= CROWD or width < FINEST:
+            return width
+        width *= 0.9 * sqrt(CROWD / shared)
+
+
 def nearest_neighbors(points: DataFrame, key: str = "id", lat: str = "lat", lon: str = "lon",
-                      start_cell: float = 0.002, growth: float = 4.0) -> DataFrame:
+                      start_cell: float | None = None, growth: float = 4.0) -> DataFrame:
     """For each point, the nearest other point by great-circle distance (ties: smaller key).
 
     Points become unit vectors; chord length orders pairs exactly as the
-    great-circle distance does.  A 3-D grid of cell size ``s`` is probed in
-    the 27 cells around each point: a neighbour found at chord distance at
-    most ``s`` is provably the nearest, since every point outside those cells
-    is farther than ``s``.  Unresolved points repeat with cells ``growth``
-    times larger, so sparse regions widen their search while dense ones stay
-    at fine cells; no pair list is built beyond neighbouring cells.  Once
-    cells exceed the sphere's diameter every remaining point is resolved.
-    Returns ``key, neighbor, distance_km``.
+    great-circle distance does.  They lie in the cells of a 3-D grid.  The nearest
+    point in its own cell bounds how far a point has to look, and only cells within
+    that distance are searched for a nearer one; most often there is no other.
+    Points alone in their cell repeat with cells ``growth`` times larger, and
+    then look around by half a cell for their bound.
+
+    The first cells are ``start_cell`` wide, or else as the density of the points asks for,
+    so dense regions don't compare all their points with each other.  Of many points at one
+    place, only the two with the smallest keys are compared with others, since no
+    other can be a nearest neighbour.  Returns ``key, neighbor, distance_km``.
     """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
@@ -110,33 +146,32 @@ def nearest_neighbors(points: DataFrame, key: str = "id", lat: str = "lat", lon:
     total = pts.count()
     if total < 2:
         return spark.createDataFrame([], f"{key} string, neighbor string, distance_km double")
+    rank = F.dense_rank().over(Window.partitionBy("x", "y", "z").orderBy("k"))
+    others = (pts.where(F.col("k").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= 2)
+              .select(*[F.col(c).alias(f"n{c}") for c in pts.columns]).checkpoint(eager=True))
+    chord2 = (F.pow(F.col("x") - F.col("nx"), 2) + F.pow(F.col("y") - F.col("ny"), 2)
+              + F.pow(F.col("z") - F.col("nz"), 2))
+    own, near = ["x", "y", "z"], ["nx", "ny", "nz"]
+    cell = start_cell or cell_width(others, near)
     results = []
     pending = pts
-    cell = start_cell
+    placed = _in_cells(pending, own, cell)
     while True:
-        probe = pending.select("k", "lat", "lon", "x", "y", "z", *[
-            F.floor(F.col(a) / F.lit(cell)).cast("long").alias(f"c{a}") for a in "xyz"])
-        offsets = F.array(*[F.array(F.lit(i), F.lit(j), F.lit(m))
-                            for i in (-1, 0, 1) for j in (-1, 0, 1) for m in (-1, 0, 1)])
-        probe = probe.select("*", F.explode(offsets).alias("__o")).select(
-            "k", "lat", "lon", "x", "y", "z",
-            (F.col("cx") + F.col("__o")[0]).alias("gx"), (F.col("cy") + F.col("__o")[1]).alias("gy"),
-            (F.col("cz") + F.col("__o")[2]).alias("gz"))
-        grid = pts.select(F.col("k").alias("nk"), F.col("lat").alias("nlat"), F.col("lon").alias("nlon"),
-                          F.col("x").alias("nx"), F.col("y").alias("ny"), F.col("z").alias("nz"),
-                          *[F.floor(F.col(a) / F.lit(cell)).cast("long").alias(f"g{a}") for a in "xyz"])
-        pairs = probe.join(grid, ["gx", "gy", "gz"]).where(F.col("k") != F.col("nk"))
-        chord2 = (F.pow(F.col("x") - F.col("nx"), 2) + F.pow(F.col("y") - F.col("ny"), 2)
-                  + F.pow(F.col("z") - F.col("nz"), 2))
+        grid = _in_cells(others, near, cell)
+        bounded = (placed.join(grid, CELL).where(F.col("k") != F.col("nk"))
+                   .groupBy(*CELL, *pts.columns).agg(F.min(chord2).alias("bound")).drop(*CELL))
+        reach = F.sqrt("bound") * F.lit(1 + 1e-9) + F.lit(1e-15)  # a little more, for rounding
+        pairs = (_in_cells_around(bounded, own, cell, reach).join(grid, CELL)
+                 .where((F.col("k") != F.col("nk")) & (chord2 <= F.col("bound"))))
         best = (pairs.select("k", "lat", "lon", "nk", "nlat", "nlon", chord2.alias("c2"))
                 .groupBy("k").agg(F.min(F.struct("c2", "nk", "nlat", "nlon", "lat", "lon")).alias("b")))
         best = best.checkpoint(eager=True)
-        done = best.where(F.col("b.c2") <= F.lit(cell * cell))
-        results.append(done)
-        pending = pending.join(done.select("k"), "k", "left_anti").checkpoint(eager=True)
-        if pending.limit(1).count() == 0:
+        results.append(best)
+        pending = pending.join(best.select("k"), "k", "left_anti").checkpoint(eager=True)
+        if cell > 2 or pending.isEmpty():  # beyond 2, all points share one cell
             break
         cell *= growth
+        placed = _in_cells_around(pending, own, cell, F.lit(cell / 2))
     found = results[0]
     for r in results[1:]:
         found = found.unionByName(r)
