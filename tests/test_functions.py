@@ -87,3 +87,13 @@ def test_parse_fields_matches_column_parser(spark, odd):
     plain = df.select("log_file", "line_no", *L.parse_line_columns("value"))
     assert fast.columns == plain.columns
     assert fast.exceptAll(plain).count() == 0 and plain.exceptAll(fast).count() == 0
+
+
+def test_agent_is_the_text_between_the_last_delimiter_and_the_closing_quote(spark):
+    # Damaged lines made up for this test.
+    lines = {'a "x" "Agent/1.0"': "Agent/1.0", 'a "x" "b" "c"': "c", 'a "x" "': "", 'a "x" " "y"': "y", 'a "x" "b': "",
+             'a "x" "é\n\U0001d4b3"': "é\n\U0001d4b3", '"x"': "", "": "", None: "", '" "' * 100_000 + '"': "", '" "' + "y" * 300_000 + '"': "y" * 300_000}
+    df = spark.createDataFrame([(x,) for x in lines], "value string")
+    got = df.select("value", L.log_agent("value").alias("agent"), L.agent_from_tail(L.agent_tail(F.col("value")), F.col("value").contains('" "')).alias("cut"))
+    for r in got.collect():
+        assert r.agent == r.cut == lines[r.value]
