@@ -1,9 +1,11 @@
 """Packing and the token store by exact round trips, vectors by brute force, classifiers by texts they haven't seen."""
 import os
 import random
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -109,6 +111,26 @@ def test_near_duplicate_vectors(table, monkeypatch):
     assert embedding_dedup.near_duplicates(table([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_equal_vectors_with_signed_zeros_are_joined_by_a_number_first(spark, table):
+    rows = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (3, [-0.0, 1.0]), (4, [1.0, 0.0]), (4, [1.0, -0.0]), (None, [0.0, 1.0]), (5, [-0.0])]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = embedding_dedup.near_duplicates(table(rows, "vec_id long, embedding array<float>"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.vec_id or 0, r.n_links, r.component_id) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [(0, 3, 1), (1, 3, 1), (2, 3, 1), (3, 3, 1), (4, 1, 4), (4, 1, 4), (5, 0, 5)]
+    orders = re.findall(r"Sort \[(\w+)", plan)
+    assert "mark" in orders and not {"embedding", "transform", "knownfloatingpointnormalized"} & set(orders)
+
+
+def test_vectors_of_unequal_length_as_rows():
+    vectors = pa.array([[9.0], [3.0, 4.0], [2.0], [0.0, -5.0, 0.0]], pa.list_(pa.float32())).slice(1)
+    assert np.allclose(embedding_dedup._unit(vectors, 3), [[0.6, 0.8, 0], [1, 0, 0], [0, -1, 0]])
+
+
 def sentences(draw, insult):
     """Made-up prose; ``nitwurzel`` is an invented insult."""
     words = [draw.choice(["river", "stone", "walks", "green", "under", "night", "wurst", "nitrogen"]) for _ in range(draw.randint(3, 200))]

op9_close_embeddings: sort by a hash before the vectors, and read vectors as one block

Symptom: Grouping near-duplicate vectors cost far more CPU than comparing them needs.
Evidence: On 51,282 vectors the profiler showed 1,486 CPU seconds a GB (JVM 650, Python 749, GC 19). The last join sorted by whole vectors and normalized their numbers in each comparison, and Python turned vectors into arrays one at a time.
Fix: The join has a hash of the vector as its first key, so vectors are compared only where hashes are equal; Python takes all numbers of a batch at once.
Effect: at 0.6 GB of input CPU 267 -> 249 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3288 -> 2195 s, shuffle 21.76 -> 21.96 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 79 -> 70 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 0.6 GB of input CPU 270 -> 267 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -59,9 +59,9 @@ def collisions_needed() -> int:
 
 def _unit(vectors: pa.Array, size: int) -> np.ndarray:
     """Vectors as rows of length one; shorter ones are filled with zeros."""
-    lengths = np.array([len(v) for v in vectors])
+    lengths = vectors.value_lengths().to_numpy()
     found = np.zeros((len(vectors), size))
-    found[np.arange(size) < lengths[:, None]] = np.concatenate([*[v.values.to_numpy(zero_copy_only=False) for v in vectors], []])
+    found[np.arange(size) < lengths[:, None]] = vectors.flatten().to_numpy()
     found /= np.abs(found).max(axis=1, keepdims=True)
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
@@ -157,10 +157,12 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     links = settled(close_links(nodes, least))
     roots = components(links.select("node", "root"))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    # Joined by vectors alone, rows are sorted by them, and Spark normalizes all their numbers again in each comparison.
+    mark = F.xxhash64("embedding").alias("mark")
     found = (nodes.join(counts, "node", "left").join(roots, F.col("node") == F.col("high"), "left")
-             .select("embedding", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+             .select(mark, "embedding", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      id_of(F.coalesce("low", "node")).alias("component_id")))
-    linked = rows.where("embedding is not null").join(found, "embedding").select("vec_id", "n_links", "component_id")
+    linked = rows.where("embedding is not null").select("*", mark).join(found, ["mark", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.where("embedding is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
